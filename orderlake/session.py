@@ -14,6 +14,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 """Settings the jobs rely on: UTC dates, adaptive execution with skew-join splitting,
 and dynamic partition overwrite so that rewriting one run's partition leaves the others."""
