@@ -13,7 +13,7 @@ from orderlake.jobs import validation_jobs
 from orderlake.operators import dimension, joins, kpis, orders, serving
 from orderlake.plans import incremental as inc
 from orderlake.plans import runs as runplan
-from orderlake.session import new_work_dir
+from orderlake.session import checkpoint_root, new_work_dir
 from orderlake.sources import state as state_io
 from orderlake.sources import tables
 
@@ -36,7 +36,10 @@ def consumed_input(spark: SparkSession, data_dir: str) -> ConsumedInput:
     r = validation_jobs.runs(spark, data_dir)
     v = validation_jobs.verdicts(spark, data_dir)
     st = runplan.run_states(r, v)
-    files = runplan.consumed_files(v, st).select("file_name", "feed", "batch_id", "consumed_by", "rows")
+    # One row per consumed file: materialised once so the three feed joins below do not
+    # each re-derive verdicts and the run chain.
+    checkpoint_root(spark)
+    files = runplan.consumed_files(v, st).select("file_name", "feed", "batch_id", "consumed_by", "rows").checkpoint()
     return ConsumedInput(
         runs=r, verdicts=v, states=st, files=files,
         orders=inc.consumed_rows(tables.shop_orders(spark, data_dir), files),
