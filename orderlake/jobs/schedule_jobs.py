@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.contracts import FEEDS, ORDER_KPI_KEY, CATEGORY_KPI_KEY, PRODUCT_COLUMNS
+from orderlake.contracts import FEEDS, PRODUCT_COLUMNS, feed_schema
 from orderlake.jobs import validation_jobs
 from orderlake.operators import dimension, joins, kpis, orders, serving
 from orderlake.plans import scheduled
@@ -64,7 +64,7 @@ def transform_run(spark: SparkSession, data_dir: str, out_dir: str | None = None
     rows = {f: tables.feed_rows(spark, data_dir, f).join(
         passing.where(F.col("feed") == f).select("file_name"), "file_name") for f in FEEDS}
 
-    staged = state_io.read_or_empty(spark, out.products_stage, schema=dimension_schema(spark))
+    staged = state_io.read_or_empty(spark, out.products_stage, schema=feed_schema("products"))
     dim = dimension.dimension_merge(staged.select(*PRODUCT_COLUMNS), rows["products"])
     dim.write.mode("overwrite").parquet(out.products_stage_next)
 
@@ -88,12 +88,3 @@ def transform_run(spark: SparkSession, data_dir: str, out_dir: str | None = None
         rows[feed].write.mode("overwrite").parquet(f"{out.archive}/{feed}")
     passing.write.mode("overwrite").parquet(out.file_ledger)
     return spark.read.parquet(out.order_store).select(*order_store.columns)
-
-
-def dimension_schema(spark: SparkSession):
-    from orderlake.contracts import feed_schema
-
-    return feed_schema("products")
-
-
-KEYS = {"orders": ORDER_KPI_KEY, "categories": CATEGORY_KPI_KEY}

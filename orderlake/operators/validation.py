@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.contracts import (
-    COLUMN_TYPES, FEED_TABLES, FEEDS, NON_NULL_COLUMNS, REQUIRED_COLUMNS,
+    COLUMN_TYPES, FEEDS, NON_NULL_COLUMNS, REQUIRED_COLUMNS,
 )
 from orderlake.functions.measures import base_name, is_missing
 
+
 def empty_strings() -> F.Column:
     return F.array().cast("array<string>")
 
@@ -236,7 +237,3 @@ def late_landed_files(listing: DataFrame) -> DataFrame:
         F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, batch_id), modified_at)")
         .cast("bigint").alias("seconds_late"),
     )
-
-
-def feed_tables() -> dict[str, str]:
-    return dict(FEED_TABLES)

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlake.contracts import ORDER_SCHEMA
 
@@ -66,7 +65,3 @@ class VersionedTable:
 
     def read(self, version: int) -> DataFrame:
         return self.spark.read.parquet(self.path(version))
-
-
-def with_version(df: DataFrame, version: int) -> DataFrame:
-    return df.withColumn("version", F.lit(version).cast("bigint"))
