@@ -11,7 +11,7 @@ from orderlake.plans import runs as runplan
 from orderlake.sources import tables
 
 SAMPLE_ROWS = 500
-"""Rows per file the original validator looked at; used only by the parity check."""
+"""Rows per file that the sampling validation mode checks; used only by that mode."""
 
 
 def feed_row_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
