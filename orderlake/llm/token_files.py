@@ -20,6 +20,7 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,12 +40,15 @@ DICTIONARY_TEXT = 20_000
 """Bytes of serialized ids that one training document gives at most."""
 BLOCK_DOCS = 1024
 BLOCK_BYTES = 4 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_200_000
+"""Distinct words whose ids a Python worker remembers, about 150 MB; then it starts anew."""
 
 # white space outside ASCII's six characters, next to which a text can't be cut into words safely
 _ODD_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-# every word with the white space before it: no token spans the end of a word
-_WORDS = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
+# words with the white space and marks before them: no token spans the end of a word, nor a place
+# where ASCII marks or digits follow a letter
+_LETTER = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff"
+_WORDS = re.compile(rf"[ \t-\r]*[!-@\[-`{{-~]*[{_LETTER}]+(?![^\x00-@\[-`{{-\x7f])|[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
 
 
 class WordEncoder:
@@ -77,12 +81,18 @@ class WordEncoder:
         return b"".join(map(self.known.__getitem__, found))
 
 
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this Python process, which later tasks go on using."""
+    return WordEncoder(path)
+
+
 def train_dictionary(documents: DataFrame, tokenizer: str, end_id: int) -> bytes:
     """A zstandard dictionary from the ids of DICTIONARY_DOCS documents; empty if they are too few."""
     rows = documents.orderBy(F.xxhash64("doc_id")).select("doc_id").limit(DICTIONARY_DOCS)
     texts = documents.join(F.broadcast(rows), "doc_id", "left_semi") \
         .select(F.substring(F.coalesce("text", F.lit("")), 1, DICTIONARY_TEXT).alias("text")).toLocalIterator()
-    encoder = WordEncoder(tokenizer)
+    encoder = word_encoder(tokenizer)
     samples = [_narrow(encoder.encode(r.text) + end_id.to_bytes(4, "little"))[:DICTIONARY_TEXT] for r in texts]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
@@ -112,7 +122,7 @@ def _writer(tokenizer: str, end_id: int, dictionary: bytes):
 
     def write(batches):
         shard, before = TaskContext.get().partitionId(), 0
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         packer = zstandard.ZstdCompressor(
             level=3, dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
         ids, counts, frames, size = [], [], [], 0
