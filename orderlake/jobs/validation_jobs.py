@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.contracts import FEEDS
+from orderlake.operators import joins
 from orderlake.operators import validation as val
 from orderlake.plans import runs as runplan
+from orderlake.session import checkpoint_root
 from orderlake.sources import tables
 
 SAMPLE_ROWS = 500
@@ -104,7 +106,8 @@ def gated_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item rows of passing files consumed by passed runs, tagged with the consuming run."""
     files = consumption(spark, data_dir).where(F.col("consumed_by").isNotNull()).select("file_name", "consumed_by")
     items = tables.order_items(spark, data_dir)
-    return items.join(files, "file_name").select(
+    checkpoint_root(spark)
+    return joins.join_listing(items, files.checkpoint()).select(
         "id", "order_id", "product_id", "sale_price", "file_name", "line_no", "consumed_by"
     )
 

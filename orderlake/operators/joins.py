@@ -1,9 +1,10 @@
 """The two item joins behind the KPIs.
 
-Both are left outer equi-joins on a single text key, so items whose order or product is
-unknown (or whose key is null) are kept with null attributes. No join hint is given:
-adaptive execution broadcasts a side only after measuring it at run time, and otherwise
-sort-merge joins with skewed partitions split (``spark.sql.adaptive.skewJoin.enabled``).
+Both are left outer equi-joins, so items whose order or product is unknown (or whose key
+is null) are kept with null attributes. No join hint is given: adaptive execution
+broadcasts a side only after measuring it at run time. One product can have a large share
+of all items, so its items are spread over ``PRODUCT_PARTS`` keys, and each product is
+repeated for every one of them.
 """
 
 from __future__ import annotations
@@ -11,6 +12,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+PRODUCT_PARTS = 16
+LISTED_FILES = 500_000
+"""Most rows of a file listing that are sent to every executor, some 75 MB."""
+
+
+def without_match(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is null or not in ``known``. Rows with a null key skip the join, in
+    which they would all meet in one task."""
+    return rows.where(F.col(key).isNotNull()).join(known, key, "left_anti") \
+        .unionByName(rows.where(F.col(key).isNull()).select(key, *[c for c in rows.columns if c != key]))
+
+
+def join_listing(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Feed rows with the columns of their file.
+
+    The listing is broadcast after its size was checked, so the feeds, whose rows may mostly
+    lie in a few files, aren't shuffled by file. A larger listing is joined by shuffling.
+    """
+    few = files.limit(LISTED_FILES + 1).count() <= LISTED_FILES
+    return rows.join(F.broadcast(files) if few else files, "file_name")
+
 
 def items_orders_join(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Each item row with its order's customer, status, creation time and item count.
@@ -27,9 +49,11 @@ def items_products_join(items: DataFrame, dimension: DataFrame) -> DataFrame:
 
     ``dimension`` holds one row per product id, so the row count equals that of items.
     """
-    cats = dimension.select(F.col("id").alias("product_id"), "category")
+    parts = F.sequence(F.lit(0), F.lit(PRODUCT_PARTS - 1))
+    cats = dimension.select(F.col("id").alias("product_id"), "category", F.explode(parts).alias("part"))
     return (
         items.select("id", "order_id", "product_id", "status", "created_at", "sale_price")
-        .join(cats, "product_id", "left")
+        .withColumn("part", F.pmod(F.xxhash64("id", "order_id"), F.lit(PRODUCT_PARTS)).cast("int"))
+        .join(cats, ["product_id", "part"], "left")
         .select("id", "order_id", "product_id", "status", "created_at", "sale_price", "category")
     )

@@ -98,26 +98,31 @@ def category_kpis(items_with_category: DataFrame, keys: Sequence[str] = ()) -> D
     )
 
 
-def approx_order_kpis(items: DataFrame, orders: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct orders and customers per order date (HyperLogLog++).
+def _estimate(col: str) -> F.Column:
+    """Estimated distinct values. Small groups are counted exactly, large ones within a few
+    percent; the constant in front makes empty texts count."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("k"), F.col(col)), F.lit(12)))
 
-    Same groups as ``order_kpis``. With ``rsd=0.02`` an estimate is off by more than
-    10% only at five standard errors; small groups are counted almost exactly.
+
+def approx_order_kpis(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Estimated distinct orders and customers per order date (HyperLogLog sketches).
+
+    Same groups as ``order_kpis``. The standard error is below 2%.
     """
     rows = _order_level_rows(items, orders, [])
     return rows.groupBy(calendar_date(F.col("created_at")).alias("order_date")).agg(
-        F.approx_count_distinct("order_id", rsd).alias("approx_orders"),
-        F.approx_count_distinct("user_id", rsd).alias("approx_customers"),
+        F.coalesce(_estimate("order_id"), F.lit(0)).alias("approx_orders"),
+        F.coalesce(_estimate("user_id"), F.lit(0)).alias("approx_customers"),
     )
 
 
-def approx_category_kpis(items_with_category: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_category_kpis(items_with_category: DataFrame) -> DataFrame:
     """Exact daily revenue with estimated distinct orders and average order value."""
     g = items_with_category.groupBy(
         "category", calendar_date(F.col("created_at")).alias("order_date")
     ).agg(
         F.sum("sale_price").alias("_revenue"),
-        F.approx_count_distinct("order_id", rsd).alias("approx_orders"),
+        F.coalesce(_estimate("order_id"), F.lit(0)).alias("approx_orders"),
     )
     daily = round_money(F.col("_revenue"))
     value = F.when(F.col("approx_orders") > 0, daily.cast("double") / F.col("approx_orders"))

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from orderlake.contracts import ORDER_COLUMNS
+from orderlake.operators.joins import without_match
 
 
 def order_rows(df: DataFrame) -> DataFrame:
@@ -40,4 +41,4 @@ def orders_without_items(orders: DataFrame, items: DataFrame) -> DataFrame:
     reduced to its distinct order ids before the shuffle.
     """
     item_orders = items.select("order_id").where("order_id IS NOT NULL").distinct()
-    return orders.join(item_orders, "order_id", "left_anti").select(*ORDER_COLUMNS)
+    return without_match(orders, item_orders, "order_id").select(*ORDER_COLUMNS)

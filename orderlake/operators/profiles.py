@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from orderlake.contracts import LINEAGE_COLUMNS, NULL_TOKENS, ORDER_COLUMNS, RETURNED_STATUS
 from orderlake.functions.measures import is_returned
+from orderlake.operators.joins import without_match
 
 
 def orphan_items(items: DataFrame, order_rows: DataFrame) -> DataFrame:
     """Item rows whose order id is null or matches no order row (repeats each appear)."""
     known = order_rows.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-    return items.join(known, "order_id", "left_anti").select(
+    return without_match(items, known, "order_id").select(
         "id", "order_id", "sale_price", "batch_id", "file_name", "line_no"
     )
 
@@ -25,10 +26,11 @@ def orphan_items(items: DataFrame, order_rows: DataFrame) -> DataFrame:
 def unknown_product_items(items: DataFrame, products: DataFrame) -> DataFrame:
     """Item rows and unrounded revenue per product id that matches no landed product."""
     known = products.select(F.col("id").alias("product_id")).where(F.col("product_id").isNotNull()).distinct()
+    # one row per product before the join, so a product with very many items is no burden there
     return (
-        items.join(known, "product_id", "left_anti")
-        .groupBy("product_id")
+        items.groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("items"), F.sum("sale_price").cast("decimal(28,6)").alias("revenue"))
+        .join(known, "product_id", "left_anti")
     )
 
 

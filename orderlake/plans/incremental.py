@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.contracts import CATEGORY_KPI_KEY, ORDER_COLUMNS, ORDER_KPI_KEY, PRODUCT_COLUMNS
-from orderlake.operators import dimension, kpis, serving
+from orderlake.operators import dimension, joins, kpis, serving
 
 BEFORE_FIRST_RUN = -1
 """Run id standing for 'before any run' (run ids are epoch seconds)."""
@@ -32,7 +32,7 @@ BEFORE_FIRST_RUN = -1
 def consumed_rows(rows: DataFrame, consumed: DataFrame) -> DataFrame:
     """Feed rows of consumed files, tagged ``run`` = the consuming run."""
     files = consumed.select("file_name", F.col("consumed_by").alias("run"))
-    return rows.join(files, "file_name")
+    return joins.join_listing(rows, files)
 
 
 def arrivals(consumed_orders: DataFrame, state: DataFrame, state_run: int = BEFORE_FIRST_RUN) -> DataFrame:

@@ -32,36 +32,45 @@ class VersionedTable:
 
     A version is written once to its own folder and never rewritten in place, so a job
     may compute the next version from the current one. Readers pick a version
-    explicitly; ``latest`` lists the committed version folders.
+    explicitly; ``latest`` lists the committed version folders. If a write was interrupted,
+    what it left is ignored, and the version is written again to ``v=<n>.1``, ``v=<n>.2`` ...
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def path(self, version: int) -> str:
-        return f"{self.root}/v={version}"
-
-    def versions(self) -> list[int]:
+    def _folders(self) -> dict[str, bool]:
+        """All version folders, and whether each is complete."""
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         p = jvm.org.apache.hadoop.fs.Path(self.root)
         fs = p.getFileSystem(conf)
         if not fs.exists(p):
-            return []
-        out = []
+            return {}
+        out = {}
         for st in fs.listStatus(p):
             name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
+            if name.startswith("v="):
+                out[name] = fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+        return out
+
+    def versions(self) -> list[int]:
+        return sorted({int(name[2:].split(".")[0]) for name, done in self._folders().items() if done})
 
     def latest(self) -> int | None:
         v = self.versions()
         return v[-1] if v else None
 
     def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("errorifexists").parquet(self.path(version))
+        tried = [name for name in self._folders() if name[2:].split(".")[0] == str(version)]
+        if version in self.versions():
+            raise ValueError(f"version {version} of {self.root} exists already")
+        folder = f"v={version}.{len(tried)}" if tried else f"v={version}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
 
     def read(self, version: int) -> DataFrame:
-        return self.spark.read.parquet(self.path(version))
+        done = [name for name, whole in self._folders().items() if whole and name[2:].split(".")[0] == str(version)]
+        if not done:
+            raise ValueError(f"{self.root} has no version {version}")
+        return self.spark.read.parquet(f"{self.root}/{done[0]}")
