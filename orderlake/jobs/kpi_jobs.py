@@ -1,7 +1,8 @@
 """KPI jobs over the whole input treated as one run.
 
 Each job takes a session and the folder holding the input tables, and returns a
-DataFrame; nothing is collected to the driver.
+DataFrame; nothing is collected to the driver. Upserts write to ``store_dir``, or to a fresh
+folder in the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -9,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import dimension, joins, kpis, orders, serving
+from orderlake.session import new_work_dir
 from orderlake.sources import tables
+from orderlake.sources.state import VersionedTable
 
 LOOKUP_FROM = "2025-03-01"
 LOOKUP_TO = "2025-03-31"
@@ -78,23 +81,46 @@ def category_serving_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.category_rejects(category_kpis(spark, data_dir))
 
 
-def order_kpi_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge this input's order KPIs into the prior store (returned, not written)."""
-    return serving.order_kpi_upsert(tables.prior_order_kpis(spark, data_dir), order_kpis(spark, data_dir))
+def _next_version(spark: SparkSession, prior: DataFrame, path: str, upsert) -> DataFrame:
+    """Merge into the newest version of the store at ``path``, or into ``prior`` if it has none."""
+    store = VersionedTable(spark, path)
+    last = store.latest()
+    return store.put(upsert(prior if last is None else store.read(last)), 0 if last is None else last + 1)
 
 
-def category_kpi_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return serving.category_kpi_upsert(tables.prior_category_kpis(spark, data_dir), category_kpis(spark, data_dir))
+def order_kpi_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merge this input's order KPIs into the served store, written as a new version."""
+    return _next_version(spark, tables.prior_order_kpis(spark, data_dir), store_dir or new_work_dir(spark, "order-store"),
+                         lambda store: serving.order_kpi_upsert(store, order_kpis(spark, data_dir)))
 
 
-def order_kpi_lookup(spark: SparkSession, data_dir: str,
-                     date_from: str = LOOKUP_FROM, date_to: str = LOOKUP_TO) -> DataFrame:
-    return serving.order_kpi_lookup(order_kpi_upsert(spark, data_dir), date_from, date_to)
+def category_kpi_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merge this input's category KPIs into the served store, written as a new version."""
+    return _next_version(spark, tables.prior_category_kpis(spark, data_dir),
+                         store_dir or new_work_dir(spark, "category-store"),
+                         lambda store: serving.category_kpi_upsert(store, category_kpis(spark, data_dir)))
+
+
+def _stored(spark: SparkSession, store_dir: str | None, upsert) -> DataFrame:
+    store = VersionedTable(spark, store_dir) if store_dir else None
+    last = store.latest() if store else None
+    return upsert() if last is None else store.read(last)
+
+
+def order_kpi_lookup(spark: SparkSession, data_dir: str, date_from: str = LOOKUP_FROM, date_to: str = LOOKUP_TO,
+                     store_dir: str | None = None) -> DataFrame:
+    """Served order KPIs of a date range, read from the store's newest version. A store without
+    one is written first."""
+    store = _stored(spark, store_dir, lambda: order_kpi_upsert(spark, data_dir, store_dir))
+    return serving.order_kpi_lookup(store, date_from, date_to)
 
 
 def category_kpi_lookup(spark: SparkSession, data_dir: str, category: str = CATEGORY_LOOKUP[0],
-                        date_from: str = CATEGORY_LOOKUP[1], date_to: str = CATEGORY_LOOKUP[2]) -> DataFrame:
-    return serving.category_kpi_lookup(category_kpi_upsert(spark, data_dir), category, date_from, date_to)
+                        date_from: str = CATEGORY_LOOKUP[1], date_to: str = CATEGORY_LOOKUP[2],
+                        store_dir: str | None = None) -> DataFrame:
+    """Served KPIs of one category over a date range, read like :func:`order_kpi_lookup`."""
+    store = _stored(spark, store_dir, lambda: category_kpi_upsert(spark, data_dir, store_dir))
+    return serving.category_kpi_lookup(store, category, date_from, date_to)
 
 
 def prior_overlap_changes(spark: SparkSession, data_dir: str) -> DataFrame:

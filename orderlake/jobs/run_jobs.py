@@ -8,16 +8,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.contracts import ORDER_COLUMNS, PRODUCT_COLUMNS
+from orderlake.contracts import CATEGORY_KPI_KEY, ORDER_COLUMNS, ORDER_KPI_KEY, PRODUCT_COLUMNS
 from orderlake.jobs import validation_jobs
 from orderlake.operators import dimension, joins, kpis, orders, serving
 from orderlake.plans import incremental as inc
+from orderlake.plans import run_log
 from orderlake.plans import runs as runplan
-from orderlake.session import checkpoint_root, new_work_dir
+from orderlake.session import apply_job_conf, checkpoint_root, new_work_dir
 from orderlake.sources import state as state_io
 from orderlake.sources import tables
 
 
+STORE_AS_OF = 1744164000
+"""The run of 2025-04-09 02:00 UTC, up to which the store's history is read by default."""
+
+
 @dataclass
 class ConsumedInput:
     """What the passed runs consumed, each row tagged with its consuming ``run``."""
@@ -53,23 +58,70 @@ def _exits(ci: ConsumedInput) -> DataFrame:
     return inc.exits(inc.arrivals(ci.orders, ci.pending), inc.item_runs(ci.items))
 
 
-def pending_carry_forward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pending-order state after the last passed run (per-batch carry-forward)."""
-    return inc.final_state(_exits(consumed_input(spark, data_dir)))
+def _pending_log(ci: ConsumedInput, out: str) -> DataFrame:
+    """Write when each order row waited for an item; see :func:`run_log.pending_as_of`."""
+    return run_log.write_log(_exits(ci), f"{out}/pending_log")
+
+
+def _served(out: str, name: str, per_run: DataFrame, servable, rejects) -> DataFrame:
+    """Write the KPI rows that each run served, and those set aside; returns the served ones."""
+    per_run = per_run.checkpoint()
+    run_log.write_log(rejects(per_run), f"{out}/{name}_rejects")
+    return run_log.write_log(servable(per_run), f"{out}/{name}_changes")
+
+
+def _order_changes(ci: ConsumedInput, out: str) -> DataFrame:
+    per_run = inc.per_run_order_kpis(ci.items, _pending_log(ci, out))
+    return _served(out, "order_kpi", per_run, serving.order_servable, serving.order_rejects)
+
+
+def pending_carry_forward(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pending-order state after the last passed run (per-batch carry-forward).
+
+    ``pending_log`` in the output folder answers for every run.
+    """
+    apply_job_conf(spark)
+    out = out_dir or new_work_dir(spark, "pending")
+    return run_log.pending_as_of(_pending_log(consumed_input(spark, data_dir), out))
+
+
+def incremental_kpis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-batch mode: the order KPI store after replaying every passed run.
+
+    The output folder keeps, for each run, the rows it served and those it set aside, and the
+    pending orders.
+    """
+    apply_job_conf(spark)
+    changes = _order_changes(consumed_input(spark, data_dir), out_dir or new_work_dir(spark, "order-kpis"))
+    return run_log.store_as_of(tables.prior_order_kpis(spark, data_dir), changes, ORDER_KPI_KEY)
+
 
+def store_history(spark: SparkSession, data_dir: str, as_of: int = STORE_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """The served order KPIs right after the last run that passed up to ``as_of``.
 
-def incremental_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-batch mode: the order KPI store after replaying every passed run."""
+    ``committed_run`` names that run; it is null, and the store the prior one, if none had passed.
+    """
+    apply_job_conf(spark)
     ci = consumed_input(spark, data_dir)
-    per_run = inc.per_run_order_kpis(ci.items, _exits(ci))
-    return inc.replay_order_store(tables.prior_order_kpis(spark, data_dir), per_run)
+    changes = _order_changes(ci, out_dir or new_work_dir(spark, "order-kpis"))
+    run = ci.states.where(F.col("passed") & (F.col("batch_id") <= as_of)).agg(F.max("batch_id")).first()[0]
+    store = run_log.store_as_of(tables.prior_order_kpis(spark, data_dir), changes, ORDER_KPI_KEY, -1 if run is None else run)
+    return store.select(F.lit(run).cast("bigint").alias("committed_run"), *store.columns)
+
 
+def incremental_category_kpis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-batch mode: the category KPI store after replaying every passed run.
 
-def incremental_category_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-batch mode: the category KPI store after replaying every passed run."""
+    The output folder keeps, for each run, the rows it served and those it set aside, and the
+    product rows it staged.
+    """
+    apply_job_conf(spark)
+    out = out_dir or new_work_dir(spark, "category-kpis")
     ci = consumed_input(spark, data_dir)
-    per_run = inc.per_run_category_kpis(ci.items, ci.products)
-    return inc.replay_category_store(tables.prior_category_kpis(spark, data_dir), per_run)
+    products = run_log.write_log(ci.products, f"{out}/products")
+    changes = _served(out, "category_kpi", inc.per_run_category_kpis(ci.items, products),
+                      serving.category_servable, serving.category_rejects)
+    return run_log.store_as_of(tables.prior_category_kpis(spark, data_dir), changes, CATEGORY_KPI_KEY)
 
 
 def cumulative_order_kpis(ci: ConsumedInput) -> DataFrame:
@@ -98,11 +150,6 @@ def affected_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return inc.affected_dates(ci.orders, ci.items, ci.pending)
 
 
-def archive_consumed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ledger of consumed files: consuming run and row count, one row per file."""
-    return consumed_input(spark, data_dir).files
-
-
 def dimension_bootstrap(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> DataFrame:
     """Stage the products consumed by the first passed run that consumes products.
 

@@ -9,13 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.contracts import FEEDS, PRODUCT_COLUMNS, feed_schema
 from orderlake.jobs import validation_jobs
-from orderlake.operators import dimension, joins, kpis, orders, serving
 from orderlake.plans import scheduled
-from orderlake.session import apply_job_conf, new_work_dir
-from orderlake.sources import state as state_io
-from orderlake.sources import tables
+from orderlake.plans.transform import Start, transform
+from orderlake.session import apply_job_conf, checkpoint_root, new_work_dir
 
 
 def scheduled_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -25,12 +22,24 @@ def scheduled_run(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return scheduled.run_scheduled(spark, data_dir, out, runs_per_commit=runs_per_commit)
 
 
+def archive_consumed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run every daily batch and return the ledger of consumed files: consuming run and row count.
+
+    The rows lie in the job's archive by feed and consuming run. A file's ledger entry is
+    written after the KPI stores hold its rows, so each file counts exactly once.
+    """
+    out = scheduled.Layout((out_dir or new_work_dir(spark, "archive")).rstrip("/"))
+    scheduled.run_scheduled(spark, data_dir, out.root)
+    return scheduled.read_file_ledger(spark, out)
+
+
 def report_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                 rewrite_first: int = 10) -> DataFrame:
     """Store every run's report, store again the first ``rewrite_first`` runs and every
     failed run (as a rerun of validation would), and read the store back."""
     path = f"{out_dir or new_work_dir(spark, 'reports')}/reports"
     apply_job_conf(spark)
+    checkpoint_root(spark)
     reports = validation_jobs.validation_run_reports(spark, data_dir).checkpoint()
     scheduled.write_reports(reports, path)
     first = reports.select("batch_id").orderBy("batch_id").limit(rewrite_first)
@@ -53,38 +62,11 @@ def report_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def transform_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One transform over everything that passes validation, as a single run.
 
-    Stages or updates the product table, computes both KPI sets, upserts both stores,
-    keeps rejected KPI rows with a reason, writes the pending state as a new version,
-    archives the consumed rows and writes the ledger last. Returns the order store.
+    Updates the product table, both KPI stores and the pending orders, keeps rejected KPI rows
+    with a reason, archives the consumed rows and writes the ledger last. Called again with the
+    same ``out_dir``, it continues from there and consumes new files only. Returns the order store.
     """
     apply_job_conf(spark)
-    out = scheduled.Layout((out_dir or new_work_dir(spark, "transform")).rstrip("/"))
-    v = validation_jobs.verdicts(spark, data_dir)
-    passing = v.where(F.col("passed")).select("file_name", "feed", "batch_id", "rows").checkpoint()
-    rows = {f: tables.feed_rows(spark, data_dir, f).join(
-        passing.where(F.col("feed") == f).select("file_name"), "file_name") for f in FEEDS}
-
-    staged = state_io.read_or_empty(spark, out.products_stage, schema=feed_schema("products"))
-    dim = dimension.dimension_merge(staged.select(*PRODUCT_COLUMNS), rows["products"])
-    dim.write.mode("overwrite").parquet(out.products_stage_next)
-
-    candidates = orders.orders_union(rows["orders"], tables.pending_orders(spark, data_dir))
-    order_rows = kpis.order_kpis(rows["order_items"], candidates).checkpoint()
-    cat_rows = kpis.category_kpis(joins.items_products_join(
-        rows["order_items"], spark.read.parquet(out.products_stage_next))).checkpoint()
-
-    serving.order_rejects(order_rows).write.mode("overwrite").parquet(out.order_kpi_rejects)
-    serving.category_rejects(cat_rows).write.mode("overwrite").parquet(out.category_kpi_rejects)
-    order_store = serving.order_kpi_upsert(tables.prior_order_kpis(spark, data_dir), order_rows)
-    order_store.write.mode("overwrite").parquet(out.order_store)
-    serving.category_kpi_upsert(tables.prior_category_kpis(spark, data_dir), cat_rows).write.mode(
-        "overwrite").parquet(out.category_store)
-
-    state = state_io.VersionedTable(spark, out.pending_state)
-    version = (state.latest() or 0) + 1
-    state.write(orders.orders_without_items(orders.orders_dedup(candidates), rows["order_items"]), version)
-
-    for feed in FEEDS:
-        rows[feed].write.mode("overwrite").parquet(f"{out.archive}/{feed}")
-    passing.write.mode("overwrite").parquet(out.file_ledger)
-    return spark.read.parquet(out.order_store).select(*order_store.columns)
+    passing = validation_jobs.verdicts(spark, data_dir).where("passed")
+    return transform(spark, (out_dir or new_work_dir(spark, "transform")).rstrip("/"), passing,
+                     validation_jobs.feed_row_tables(spark, data_dir), Start.of(spark, data_dir))

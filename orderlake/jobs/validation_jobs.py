@@ -9,7 +9,8 @@ from orderlake.contracts import FEEDS
 from orderlake.operators import joins
 from orderlake.operators import validation as val
 from orderlake.plans import runs as runplan
-from orderlake.session import checkpoint_root
+from orderlake.plans.scheduled import read_reports, write_reports
+from orderlake.session import apply_job_conf, checkpoint_root, new_work_dir
 from orderlake.sources import tables
 
 SAMPLE_ROWS = 500
@@ -81,25 +82,55 @@ def feed_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     return runplan.feed_presence(runs(spark, data_dir), verdicts(spark, data_dir))
 
 
-def quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return val.quarantine_split(verdicts(spark, data_dir))
+def _set_aside(spark: SparkSession, data_dir: str, v: DataFrame, out: str) -> None:
+    """Write the rows of failing files to ``quarantine/<feed>``."""
+    for feed, rows in feed_row_tables(spark, data_dir).items():
+        failing = v.where(~F.col("passed") & (F.col("feed") == feed)).select("file_name")
+        joins.join_listing(rows, failing).write.mode("overwrite").parquet(f"{out}/quarantine/{feed}")
+
+
+def quarantine_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Failing files with their row counts and reason.
+
+    Their rows are written to ``quarantine/<feed>`` in the output folder, those of passing files
+    to ``clean/<feed>``.
+    """
+    apply_job_conf(spark)
+    out = out_dir or new_work_dir(spark, "quarantine")
+    v = verdicts(spark, data_dir).checkpoint()
+    _set_aside(spark, data_dir, v, out)
+    for feed, rows in feed_row_tables(spark, data_dir).items():
+        passing = v.where(F.col("passed") & (F.col("feed") == feed)).select("file_name")
+        joins.join_listing(rows, passing).write.mode("overwrite").parquet(f"{out}/clean/{feed}")
+    return val.quarantine_split(v)
 
 
 def late_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return val.late_landed_files(listing(spark, data_dir))
 
 
+def _reports(spark: SparkSession, data_dir: str, v: DataFrame) -> DataFrame:
+    r = runs(spark, data_dir)
+    return val.nest_report(runplan.run_summary(r, v, runplan.run_states(r, v)))
+
+
 def validation_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run reports as the scheduled validation produces them, with ``batch_id`` kept."""
-    r = runs(spark, data_dir)
-    v = verdicts(spark, data_dir)
-    states = runplan.run_states(r, v)
-    return val.nest_report(runplan.run_summary(r, v, states))
+    return _reports(spark, data_dir, verdicts(spark, data_dir))
+
 
+def validation_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One report per run, including files waiting from failed runs.
 
-def validation_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One report per run in run order, including files waiting from failed runs."""
-    return validation_run_reports(spark, data_dir).drop("batch_id")
+    Reports are stored by run in the output folder's ``reports``, where a rerun replaces its own,
+    and the rows of failing files in ``quarantine/<feed>``.
+    """
+    apply_job_conf(spark)
+    out = out_dir or new_work_dir(spark, "validation")
+    v = verdicts(spark, data_dir).checkpoint()
+    _set_aside(spark, data_dir, v, out)
+    write_reports(_reports(spark, data_dir, v), f"{out}/reports")
+    return read_reports(spark, f"{out}/reports")
 
 
 def gated_batch(spark: SparkSession, data_dir: str) -> DataFrame:

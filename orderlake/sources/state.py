@@ -34,6 +34,7 @@ class VersionedTable:
     may compute the next version from the current one. Readers pick a version
     explicitly; ``latest`` lists the committed version folders. If a write was interrupted,
     what it left is ignored, and the version is written again to ``v=<n>.1``, ``v=<n>.2`` ...
+    The newest complete folder of a version counts.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -62,9 +63,11 @@ class VersionedTable:
         v = self.versions()
         return v[-1] if v else None
 
-    def write(self, df: DataFrame, version: int) -> None:
+    def write(self, df: DataFrame, version: int, again: bool = False) -> None:
+        """Write a version. ``again`` permits one that is complete already, which a job needs that
+        stopped before it committed what it wrote."""
         tried = [name for name in self._folders() if name[2:].split(".")[0] == str(version)]
-        if version in self.versions():
+        if version in self.versions() and not again:
             raise ValueError(f"version {version} of {self.root} exists already")
         folder = f"v={version}.{len(tried)}" if tried else f"v={version}"
         df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
@@ -73,4 +76,10 @@ class VersionedTable:
         done = [name for name, whole in self._folders().items() if whole and name[2:].split(".")[0] == str(version)]
         if not done:
             raise ValueError(f"{self.root} has no version {version}")
-        return self.spark.read.parquet(f"{self.root}/{done[0]}")
+        newest = max(done, key=lambda name: int(name.partition(".")[2] or 0))
+        return self.spark.read.parquet(f"{self.root}/{newest}")
+
+    def put(self, df: DataFrame, version: int) -> DataFrame:
+        """Write an uncommitted version and return it as read back."""
+        self.write(df, version, again=True)
+        return self.read(version)

@@ -25,7 +25,6 @@ def spark(tmp_path_factory):
     s.sparkContext.setLogLevel("ERROR")
     if not s.conf.get("spark.checkpoint.dir", None):
         ckpt = str(tmp_path_factory.mktemp("checkpoints"))
-        s.conf.set("spark.checkpoint.dir", ckpt)
         s.sparkContext.setCheckpointDir(ckpt)
     yield s
     s.stop()
