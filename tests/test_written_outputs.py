@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.contracts import FEEDS
-from orderlake.jobs import kpi_jobs, run_jobs, validation_jobs
-from orderlake.plans import run_log
+from orderlake.jobs import kpi_jobs, run_jobs, schedule_jobs, validation_jobs
+from orderlake.plans import run_log, scheduled
 from orderlake.plans.transform import Start, committed, transform
 from orderlake.sources import tables
 from orderlake.sources.state import VersionedTable
@@ -71,3 +71,17 @@ def test_reports_are_stored_by_run(spark, small_dir, tmp_path):
     reports = rows(validation_jobs.validation_run(spark, small_dir, str(tmp_path)))
     assert rows(validation_jobs.validation_run(spark, small_dir, str(tmp_path))) == reports
     assert len(list((tmp_path / "reports").glob("run_id=*"))) == len(reports)
+
+
+def test_scheduled_job_resumes_and_archives_each_file_once(spark, small_dir, tmp_path):
+    out, runs = str(tmp_path / "job"), validation_jobs.run_states(spark, small_dir).where("passed")
+    stop = runs.agg(F.max("batch_id")).first()[0]
+    with pytest.raises(scheduled.StopBeforeLedger):
+        scheduled.run_scheduled(spark, small_dir, out, runs_per_commit=100, stop_before_ledger_of=stop)
+    ledger = schedule_jobs.archive_consumed(spark, small_dir, out)
+    expected = validation_jobs.archive_ledger(spark, small_dir).select(*ledger.columns)
+    assert rows(ledger) == rows(expected)
+    for feed in FEEDS:
+        n = expected.where(F.col("feed") == feed).agg(F.sum("rows")).first()[0]
+        assert spark.read.parquet(f"{out}/archive/{feed}").count() == n
+    assert rows(scheduled.latest_version(spark, "order_store", out)) == rows(run_jobs.incremental_kpis(spark, small_dir))
