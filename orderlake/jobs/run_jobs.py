@@ -58,6 +58,11 @@ def _exits(ci: ConsumedInput) -> DataFrame:
     return inc.exits(inc.arrivals(ci.orders, ci.pending), inc.item_runs(ci.items))
 
 
+def pending_orders_after(ci: ConsumedInput) -> DataFrame:
+    """The orders that wait for an item after the last passed run."""
+    return inc.final_state(_exits(ci))
+
+
 def _pending_log(ci: ConsumedInput, out: str) -> DataFrame:
     """Write when each order row waited for an item; see :func:`run_log.pending_as_of`."""
     return run_log.write_log(_exits(ci), f"{out}/pending_log")
