@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import struct
 import zlib
 from functools import cache
 
@@ -65,7 +66,7 @@ class WordEncoder:
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         made = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in made]
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (x.ids for x in made)]
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
