@@ -43,7 +43,7 @@ def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates of every document, and which one stays."""
-    return near_dedup.near_duplicates(documents(spark, data_dir))
+    return near_dedup.near_duplicates(documents(spark, data_dir), 85)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

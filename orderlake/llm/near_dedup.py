@@ -4,7 +4,7 @@
    are one class from here on, so thousands of copies cost as much as one.
 2. A class has a signature of ``COORDINATES`` minima. Each (coordinate, value) is an element
    under which the class can be posted. Two classes count as colliding when at least
-   ``MATCHES`` coordinates agree, so they must meet among the ``COORDINATES - MATCHES + 1``
+   ``least_matches`` coordinates agree, so they must meet among the ``COORDINATES - least_matches + 1``
    rarest elements of either: only that prefix is posted. Elements that one class alone
    has come first in this order and are skipped, which removes most classes altogether.
 3. Below each element all classes are compared with a pivot. Linked classes need no
@@ -14,13 +14,14 @@
    a large group are never written out.
 4. Links that pass the collision count are confirmed on the full shingle sets.
 
-With a similarity of 0.85, fewer than 16 of 32 coordinates agree with a probability of
-about one in a million; there is no other loss, and no cap on groups or partners.
+The number of matches follows from the similarity asked for: a pair that just has it is missed
+with a probability of at most ``MISSED``. There is no other loss, and no cap on groups or partners.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from math import comb
 from operator import add
 
 import numpy as np
@@ -34,8 +35,7 @@ from orderlake.llm.store import saved
 
 WIDTH = 5
 COORDINATES = 32
-MATCHES = 16
-SIMILARITY_PERCENT = 85
+MISSED = 1e-6
 PARITY_LONGS = 16
 """Size of the parity map of a set, in which every shingle flips one bit: two sets differ in
 at least as many shingles as their maps differ in bits."""
@@ -86,38 +86,48 @@ def _full(batches):
                 ["doc_id", "shingles"])
 
 
-def _similar(a, b, both):
+def least_matches(percent: int) -> int:
+    """The most coordinates that can be asked to agree, so that similar pairs fail with at most MISSED."""
+    p, fewer = percent / 100, 0.0
+    for n in range(COORDINATES):
+        fewer += comb(COORDINATES, n) * p ** n * (1 - p) ** (COORDINATES - n)
+        if fewer > MISSED:
+            return n
+    return COORDINATES
+
+
+def _similar(a, b, both, percent: int):
     """Whether sets of sizes a and b that share ``both`` elements are similar enough."""
-    return 100 * both >= SIMILARITY_PERCENT * (a + b - both)
+    return 100 * both >= percent * (a + b - both)
 
 
-def _collide(x: str, y: str):
+def _collide(x: str, y: str, percent: int):
     """Sizes and parity maps that allow the similarity, and enough agreeing coordinates."""
     same = reduce(add, [(F.col(f"{x}.signature")[k] == F.col(f"{y}.signature")[k]).cast("int")
                         for k in range(COORDINATES)])
     n, m = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
     differ = reduce(add, [F.bit_count(F.col(f"{x}.parity")[k].bitwiseXOR(F.col(f"{y}.parity")[k]))
                           for k in range(PARITY_LONGS)])
-    most = (100 - SIMILARITY_PERCENT) * (n + m)
-    return (_similar(n, m, F.least(n, m)) & ((100 + SIMILARITY_PERCENT) * differ <= most)
-            & (same >= MATCHES))
+    most = (100 - percent) * (n + m)
+    return (_similar(n, m, F.least(n, m), percent) & ((100 + percent) * differ <= most)
+            & (same >= least_matches(percent)))
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+def _confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     full = docs.join(ids, "doc_id", "left_semi").mapInArrow(_full, "doc_id long, shingles array<long>")
     both = (pairs.join(full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
             .join(full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b"))
     shared = F.size(F.array_intersect("x", "y"))
-    return both.where(_similar(F.size("x"), F.size("y"), shared)).select("a", "b")
+    return both.where(_similar(F.size("x"), F.size("y"), shared, percent)).select("a", "b")
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
+def near_duplicates(documents: DataFrame, percent: int) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
-    ``component_id`` is the smallest doc_id that can be reached over links of similarity
-    0.85 or more; ``kept`` marks that document. Texts that are null or have no words have
+    ``component_id`` is the smallest doc_id that can be reached over links of a similarity
+    of ``percent`` or more; ``kept`` marks that document. Texts that are null or have no words have
     no shingles and link with nothing. Other columns of the input are ignored.
     """
     docs = documents.select("doc_id", "text")
@@ -134,7 +144,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     own = Window.partitionBy("rep")
     skipped = COORDINATES - F.count("*").over(own)
     prefix = shared.withColumn("place", skipped + F.row_number().over(own.orderBy("n", "element"))) \
-        .where(F.col("place") <= COORDINATES - MATCHES + 1).select("rep", "element")
+        .where(F.col("place") <= COORDINATES - least_matches(percent) + 1).select("rep", "element")
     prefix = saved(prefix.join(reps, "rep"))
 
     # four orders of pivots, so that members that miss one pivot are likely to meet another
@@ -145,8 +155,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     pairs = prefix.select("element", "rep").join(pivots, "element").where("rep <> pivot") \
         .select(F.least("rep", "pivot").alias("a"), F.greatest("rep", "pivot").alias("b")).distinct()
     near = pairs.join(known.alias("x"), F.col("a") == F.col("x.rep")) \
-        .join(known.alias("y"), F.col("b") == F.col("y.rep")).where(_collide("x", "y")).select("a", "b")
-    links = saved(_confirmed(docs, saved(near)))
+        .join(known.alias("y"), F.col("b") == F.col("y.rep")).where(_collide("x", "y", percent)).select("a", "b")
+    links = saved(_confirmed(docs, saved(near), percent))
 
     found = components(links)
     member = prefix.join(found.withColumnRenamed("node", "rep"), "rep", "left") \
@@ -156,12 +166,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     member = saved(member.join(heads, "element"))
     rest = member.where("component <> main")
     apart = (F.col("x.element") == F.col("y.element")) & (F.col("x.component") != F.col("y.component")) \
-        & ((F.col("y.component") == F.col("y.main")) | (F.col("x.rep") < F.col("y.rep"))) & _collide("x", "y")
+        & ((F.col("y.component") == F.col("y.main")) | (F.col("x.rep") < F.col("y.rep"))) & _collide("x", "y", percent)
     late = rest.alias("x").join(member.alias("y"), apart) \
         .select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b")).distinct()
     late = saved(late.join(pairs, ["a", "b"], "left_anti"))
     if not late.isEmpty():
-        found = components(links.unionByName(_confirmed(docs, late)))
+        found = components(links.unionByName(_confirmed(docs, late, percent)))
 
     named = classes.join(found.withColumnRenamed("node", "rep"), "rep", "left") \
         .select(*same, F.coalesce("component", "rep").alias("component_id"))
