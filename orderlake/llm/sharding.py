@@ -3,7 +3,8 @@
 Documents start in pseudo-random shards. In each round, the members of a group look where most
 of their group is, and move there as far as the quota of that shard allows; a group that is
 larger than a shard goes on to the next one. Unlinked documents have no wish of their own:
-they fill the shards up afterwards until row counts differ by one at most.
+they fill the shards up afterwards until row counts differ by one at most. Members of groups that
+are still beyond a shard's quota then are placed with them, group by group.
 
 Places in a shard are numbered in buckets of doc_ids whose sizes are added up first, so no
 task ever holds a whole shard.
@@ -83,12 +84,17 @@ def balanced_shards(nodes: DataFrame, shards: int = 16) -> DataFrame:
         linked = saved(linked.join(moves, "node", "left").select("node", "team", F.coalesce("new", "shard").alias("shard")))
 
     taken = _count(linked, shards)
+    if any(n > q for n, q in zip(taken, quota)):
+        linked = saved(numbered(linked, "shard", ["team", "node"], "rank", buckets)
+                       .where(F.col("rank") < _by_shard(quota)).select("node", "team", "shard"))
+        taken = [min(n, q) for n, q in zip(taken, quota)]
     ends, at = [], 0
     for s in range(shards):
         at += quota[s] - taken[s]
         ends.append(at)
-    single = nodes.join(linked.select("node"), "node", "left_anti").select("node", F.lit(0).alias("all"))
-    single = numbered(single, "all", ["node"], "rank", buckets)
+    single = nodes.join(linked.select("node"), "node", "left_anti") \
+        .select("node", F.lit(0).alias("all"), F.coalesce(F.col("team").cast("string"), F.col("node").cast("string")).alias("group"))
+    single = numbered(single, "all", ["group", "node"], "rank", buckets)
     shard = F.size(F.filter(F.array(*map(F.lit, ends)), lambda end: end <= F.col("rank")))
     placed = saved(linked.select("node", "shard").unionByName(single.select("node", shard.cast("int").alias("shard"))))
     return numbered(placed, "shard", ["node"], "slot", buckets)
