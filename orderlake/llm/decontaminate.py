@@ -8,6 +8,11 @@
    around each item's are listed, so no fingerprint within the radius is missed.
 3. For each hit, the item is laid over the document's words there, and the weighted Jaccard
    similarity of their five-word shingles decides. A shingle weighs less the more items have it.
+4. Items of fewer than ``LEAST_WORDS`` words are too short for windows. They are found by the
+   hash of their whole word sequence, which is compared at every word of a document.
+
+In scripts without spaces between words, such as Chinese, Japanese and Thai, each character
+counts as a word here; reported places still count the runs between spaces.
 
 Items are taken in blocks of ``ITEMS`` a pass, so their tables have a bounded size.
 """
@@ -46,16 +51,38 @@ def _signs(hashed: np.ndarray) -> np.ndarray:
     return (np.unpackbits(hashed.view(np.uint8).reshape(-1, 8), axis=1).astype(np.int8) * 2 - 1)
 
 
+def _words(part: tx.Slice) -> tuple[tx.Words, np.ndarray, np.ndarray]:
+    """The words of a slice, with characters of unspaced scripts as words of their own; for each,
+    the run between spaces that it is in; and the first of these runs of each row."""
+    w, data = tx.words(part), part.data
+    at = np.flatnonzero(data >= 0xE0)
+    a, b = data[at], data[np.minimum(at + 1, len(data) - 1)]
+    at = at[((a >= 0xE3) & (a <= 0xE9)) | ((a == 0xE2) & (b >= 0xBA))  # Chinese and Japanese
+            | ((a == 0xEF) & (((b >= 0xA4) & (b <= 0xAB)) | ((b >= 0xBC) & (b <= 0xBE))))
+            | ((a == 0xF0) & (b >= 0xA0) & (b <= 0xB3))
+            | ((a == 0xE0) & (b >= 0xB8))  # Thai, Lao and Tibetan
+            | ((a == 0xE1) & ((b <= 0x82) | (b == 0x9E) | (b == 0x9F)))]  # Burmese and Khmer
+    if not len(at):
+        return w, np.arange(len(w.start)), w.first
+    after = at + np.where(data[at] == 0xF0, 4, 3)
+    start = np.union1d(w.start, np.concatenate([at, after[~np.isin(after, w.end)]]))
+    run = np.searchsorted(w.start, start, "right") - 1
+    end = np.minimum(np.append(start[1:], len(data)), w.end[run])
+    return tx.Words(start, end, np.searchsorted(start, part.offsets)), run, w.first
+
+
 class Items:
     """Hash tables of a block of items, built once on the driver and sent to every task."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.ids, self.words, windows = [], [], {}
+        self.ids, self.words, windows, short = [], [], {}, []
         for item, text in items:
             part = next(tx.slices(pa.array([text])))
-            hashed = tx.hashes(part, tx.words(part))
+            hashed = tx.hashes(part, _words(part)[0])
             n = len(hashed)
             if n < LEAST_WORDS:
+                if n:
+                    short.append((item, hashed))
                 continue
             size = int(SIZES[SIZES <= n - STEP + 1].max())
             total = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(_signs(hashed), axis=0, dtype=np.int32)])
@@ -71,6 +98,12 @@ class Items:
         self.most = float(np.log1p(len(self.ids)))
         self.weight = {s: float(np.log1p(len(self.ids) / n)) for s, n in had.items()}
         self.tables = {size: self._table(found) for size, found in windows.items()}
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for item, hashed in short:
+            n = len(hashed)
+            key = int(tx.shingles(hashed, np.array([0, n]), n)[0][0])
+            self.short.setdefault(n, {}).setdefault(key, []).append(len(self.ids))
+            self.ids.append(item)
 
     @staticmethod
     def _shingles(hashed: np.ndarray) -> list[int]:
@@ -116,7 +149,7 @@ class Items:
 
 def _search(items: Items):
     def find(part: tx.Slice):
-        w = tx.words(part)
+        w, run, first_run = _words(part)
         hashed = tx.hashes(part, w)
         count = np.diff(w.first) // STEP
         begin = np.concatenate([[0], np.cumsum(count)])
@@ -147,8 +180,16 @@ def _search(items: Items):
                     a, b = max(a, int(w.first[r])), min(a + len(items.words[item]), int(w.first[r + 1]))
                     same = items.similarity(item, hashed[a:b])
                     if same >= SIMILARITY and same > best.get((r, item), (0,))[0]:
-                        best[r, item] = (same, a - int(w.first[r]), b - int(w.first[r]))
-        return best
+                        best[r, item] = (same, a, b)
+        for n, known in items.short.items():
+            flat, first = tx.shingles(hashed, w.first, n)
+            for k in np.flatnonzero(np.isin(flat, np.array(list(known), np.uint64))).tolist():
+                r = int(np.searchsorted(first, k, "right")) - 1
+                a = int(w.first[r] + k - first[r])
+                for item in known[int(flat[k])]:
+                    best.setdefault((r, item), (1.0, a, a + n))
+        return {(r, item): (same, int(run[a] - first_run[r]), int(run[b - 1] + 1 - first_run[r]))
+                for (r, item), (same, a, b) in best.items()}
 
     def run(batches):
         for batch in batches:
@@ -171,8 +212,9 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item it holds: doc_id, item_id, first_word, end_word
     and similarity, at the item's most similar place. Clean documents have no row.
 
-    ``benchmark`` has item_id and text. Null texts and items of fewer than seven words, which
-    also occur by chance, are never reported. Other columns are ignored.
+    ``benchmark`` has item_id and text. Items of fewer than seven words count where a document has
+    them word for word. Null texts and items without words are never reported. Other columns are
+    ignored.
     """
     items = benchmark.select("item_id", "text").where("text is not null")
     passes = max(1, -(-items.count() // ITEMS))
