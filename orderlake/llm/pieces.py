@@ -22,19 +22,17 @@ from pyspark.sql import functions as F
 
 from orderlake.llm import text as tx
 
-LONGEST = 16
-"""Bytes of the longest piece used; a space counts as one."""
-LONGEST_PART = 48
-"""Longer parts without a space are cut, which keeps sums in range and the lattice small."""
+LONG_PART = 48
+"""Longer parts without a space are cut where no piece lies across, which keeps the lattice small."""
+RESCALED = 16
+"""Bytes after which the sums of a long part are scaled again, so that they stay in range."""
 SHARPNESS = 1.5
 """Exponent of the pieces' probabilities: the higher, the fewer and longer the pieces."""
 
 _SPACE = 32
 _CODES = tx.stream(256, 21)
-_PLACES = tx.stream(LONGEST, 22) | np.uint64(1)
 _SHORT = np.uint64(48)
 _NEXT_PART = tx.stream(1, 23) | np.uint64(1)
-_STEPS = tx.stream(LONGEST_PART, 25)
 _PER_BYTE = 1e4
 """Every path of a part has the same number of bytes, so a factor for each byte changes no choice."""
 
@@ -57,10 +55,12 @@ class Pieces:
         self.byte_id = np.array([single[bytes([b])] for b in range(256)], np.int32)
         rank = {i: n for n, i in enumerate(plain)}
         self.tables = []
-        for n in range(1, LONGEST + 1):
+        self.longest = max(len(self.bytes[i]) for i in plain)
+        self.factors = tx.stream(self.longest, 22) | np.uint64(1)
+        for n in range(1, self.longest + 1):
             own = [i for i in plain if len(self.bytes[i]) == n and b" " not in self.bytes[i].lstrip(b" ")]
             data = np.frombuffer(b"".join(self.bytes[i] for i in own), np.uint8).reshape(len(own), n)
-            keys = (_CODES[data] * _PLACES[:n][::-1]).sum(axis=1, dtype=np.uint64)
+            keys = (_CODES[data] * self.factors[:n][::-1]).sum(axis=1, dtype=np.uint64)
             order = np.argsort(keys)
             near = np.zeros(1 << 16, bool)
             near[keys >> _SHORT] = True
@@ -70,6 +70,19 @@ class Pieces:
         self.places = np.cumsum(self.sizes) - self.sizes
         self.data = np.frombuffer(b"".join(self.bytes), np.uint8)
 
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        """Whether each byte starts a new part: no piece holds it and the byte before it."""
+        codes, key = _CODES[data], np.zeros(len(data), np.uint64)
+        inside = np.zeros(len(data) + 1, np.int64)
+        for n, (keys, _, _, near) in enumerate(self.tables[:len(data)], 1):
+            key = key[min(n - 1, 1):] + codes[:len(data) - n + 1] * self.factors[n - 1]  # by the piece's last byte
+            some = np.flatnonzero(near[key >> _SHORT])
+            if n > 1 and len(some):
+                some = some[keys[np.minimum(np.searchsorted(keys, key[some]), len(keys) - 1)] == key[some]]
+                inside[some + 1] += 1
+                inside[some + n] -= 1
+        return np.cumsum(inside)[:-1] == 0
+
     def lattice(self, data: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each byte of distinct parts and each length of a piece that ends with it: the
         probability of that length or a smaller one, and the piece's id.
@@ -79,18 +92,18 @@ class Pieces:
         """
         n = np.searchsorted(-size, -np.arange(1, size[0] + 1), "right")
         first = np.concatenate([[0], np.cumsum(n)])
-        chance = np.empty((len(data), LONGEST), np.float32)
-        ids = np.full((len(data), LONGEST), -1, np.int32)
+        chance = np.empty((len(data), self.longest), np.float32)
+        ids = np.full((len(data), self.longest), -1, np.int32)
         ids[:, 0] = self.byte_id[data]
         codes, before = _CODES[data], [np.ones(n[0])]
         for depth, count in enumerate(n):
             here = slice(first[depth], first[depth] + count)
             key, total = np.zeros(count, np.uint64), np.zeros(count)
-            up_to = np.empty((LONGEST, count))
-            for length in range(1, LONGEST + 1):
+            up_to = np.empty((self.longest, count))
+            for length in range(1, self.longest + 1):
                 if length <= depth + 1:
                     back = first[depth - length + 1]
-                    key += codes[back:back + count] * _PLACES[length - 1]
+                    key += codes[back:back + count] * self.factors[length - 1]
                     earlier = before[depth - length + 1]
                     if length == 1:
                         total += earlier[:count] * (1e-9 * _PER_BYTE)
@@ -107,6 +120,10 @@ class Pieces:
                 up_to[length - 1] = total
             chance[here] = (up_to / total).T
             before.append(total)
+            if depth >= LONG_PART - 1 and depth % RESCALED == RESCALED - 1:
+                scale = 1 / total
+                for back in range(max(0, len(before) - self.longest), len(before)):
+                    before[back] = before[back][:count] * scale
         return chance, ids
 
     def encode(self, part: tx.Slice, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,11 +139,14 @@ class Pieces:
         begins[off] = True
         start = np.flatnonzero(begins[:-1])
         size = np.diff(start, append=len(data))
-        cut = -(-size // LONGEST_PART)
-        start = np.repeat(start, cut) + LONGEST_PART * (np.arange(cut.sum()) - np.repeat(np.cumsum(cut) - cut, cut))
-        size = np.diff(start, append=len(data))
+        long = size > LONG_PART
+        if long.any():
+            start = np.union1d(start, np.concatenate(
+                [a + np.flatnonzero(self.cuts(data[a:a + n])) for a, n in zip(start[long], size[long])]))
+            size = np.diff(start, append=len(data))
+        places, luck_of_step = tx.stream(size.max(), 24) | np.uint64(1), tx.stream(size.max(), 25)
         left = np.arange(len(data)) - np.repeat(start, size)
-        name = tx.mix(np.add.reduceat(_CODES[data] * _PART_PLACES[left], start) + size.astype(np.uint64))
+        name = tx.mix(np.add.reduceat(_CODES[data] * places[left], start) + size.astype(np.uint64))
         _, first, same = np.unique(name, return_index=True, return_inverse=True)
         order = np.argsort(-size[first], kind="stable")
         place = np.empty(len(order), np.int64)
@@ -143,9 +163,9 @@ class Pieces:
         parts, steps, made = [], [], []
         step = 0
         while len(todo):
-            luck = (tx.mix(seed[todo] ^ _STEPS[step]) >> np.uint64(40)).astype(np.float32) / (1 << 24)
+            luck = (tx.mix(seed[todo] ^ luck_of_step[step]) >> np.uint64(40)).astype(np.float32) / (1 << 24)
             here = level[rest[todo] - 1] + place[todo]
-            length = np.minimum((chance[here] <= luck[:, None]).sum(axis=1), LONGEST - 1)
+            length = np.minimum((chance[here] <= luck[:, None]).sum(axis=1), self.longest - 1)
             piece = ids[here, length]
             lost = piece < 0  # rounding at the upper end
             length[lost], piece[lost] = 0, ids[here[lost], 0]
@@ -174,9 +194,6 @@ class Pieces:
         return pa.LargeStringArray.from_buffers(len(first) - 1, pa.py_buffer(off.astype(np.int64)), pa.py_buffer(data))
 
 
-_PART_PLACES = tx.stream(LONGEST_PART, 24) | np.uint64(1)
-
-
 def encode(documents: DataFrame, model: str, seed: int = 0) -> DataFrame:
     """doc_id, text and ids: a sampled segmentation of each text.
 
