@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import (decontaminate, exact_dedup, line_dedup, near_dedup, passages, pieces, quality, secret_scan,
-                           sharding, token_files)
+                           sharding, token_files, token_links, toxicity)
 from orderlake.session import new_work_dir
 from orderlake.sources.tables import read_table
 
@@ -81,3 +81,14 @@ def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in all documents, by way of a new ledger."""
     return secret_scan.scan(documents(spark, data_dir), f"{new_work_dir(spark, 'secret-ledger')}/findings")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity score of every document, learnt from confirmed toxic texts and unlabelled ones."""
+    return toxicity.toxicity_scores(documents(spark, data_dir), read_table(spark, data_dir, "labels"))
+
+
+def token_link_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary match those of a piece vocabulary, for every document."""
+    return token_links.link_statistics(documents(spark, data_dir), vocabulary("byte_bpe_50k.json"),
+                                       vocabulary("piece_bpe_32k.model"))
