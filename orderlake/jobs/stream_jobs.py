@@ -32,3 +32,11 @@ def kpi_stream_available_now(spark: SparkSession, data_dir: str, out_dir: str |
 
 def category_kpis_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     return feeds.cumulative_category_stream(spark, data_dir, _out(spark, "category-stream", out_dir))
+
+
+def kpi_stream_affected_dates(spark: SparkSession, data_dir: str, listing_dir: str | None = None,
+                              out_dir: str | None = None) -> DataFrame:
+    """The dates that the order KPI stream recomputed: one row per passed run and date, with the micro-batch that did it."""
+    out = _out(spark, "kpi-stream", out_dir)
+    feeds.cumulative_order_stream(spark, data_dir, out, listing_dir)
+    return feeds.recomputed_dates(spark, out)
