@@ -150,9 +150,10 @@ def near_duplicates(documents: DataFrame, percent: int) -> DataFrame:
     prefix = shared.withColumn("place", skipped + F.row_number().over(own.orderBy("n", "element"))) \
         .withColumn("company", F.sum("n").over(own)) \
         .where(F.col("place") <= COORDINATES - least_matches(percent) + 1).select("rep", "element", "company")
-    prefix = saved(prefix.join(reps, "rep"))
+    prefix = saved(prefix)
 
-    known = prefix.select("rep", "n_shingles", "signature", "parity").dropDuplicates(["rep"])
+    # sketches are wide, so they are joined only where classes are compared
+    known = saved(reps.join(prefix.select("rep").distinct(), "rep", "left_semi"))
     member = prefix.withColumn("component", F.col("rep"))
     pivots = pairs = links = None
     for _ in range(PIVOTS):
@@ -175,8 +176,10 @@ def near_duplicates(documents: DataFrame, percent: int) -> DataFrame:
                       .select("element", "component").distinct())
     main = first.join(member.select("element", F.col("rep").alias("pivot"), F.col("component").alias("main")),
                       ["element", "pivot"])
-    member = saved(member.join(main, "element").where("rep <> pivot"))
+    member = saved(member.drop("company").join(main, "element").where("rep <> pivot"))
     rest = member.where("component <> main")
+    member = member.join(rest.select("element").distinct(), "element", "left_semi").join(known, "rep")
+    rest = rest.join(known, "rep")
     apart = (F.col("x.element") == F.col("y.element")) & (F.col("x.component") != F.col("y.component")) \
         & ((F.col("y.component") == F.col("y.main")) | (F.col("x.rep") < F.col("y.rep"))) & _collide("x", "y", percent)
     late = rest.alias("x").join(member.alias("y"), apart) \
