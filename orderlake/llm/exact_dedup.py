@@ -64,13 +64,13 @@ def _fingerprints(shas: pa.Array) -> np.ndarray:
 
 def _sender(owners: int):
     """Code a partition's fingerprints: one row per block and owner."""
-    share = np.uint64((1 << 64) // owners + 1)
+    share = np.uint64(min((1 << 64) // owners + 1, (1 << 64) - 1))
 
     def code(prints, ids, shas):
         order = np.argsort(prints, kind="stable")
         prints = prints[order]
         value, first, times = np.unique(prints, return_index=True, return_counts=True)
-        owner = (value // share).astype(np.int64)
+        owner = np.minimum(value // share, np.uint64(owners - 1)).astype(np.int64)
         cut = np.flatnonzero(np.diff(owner, prepend=-1))
         block = uuid.uuid4().hex
         for a, b in zip(cut, [*cut[1:], len(value)]):

@@ -9,8 +9,7 @@
    has come first in this order and are skipped, which removes most classes altogether.
 3. Below each element all classes are compared with a pivot, the class whose elements are the
    most common ones: in a family of edited copies that is the one closest to the original, with which
-   nearly all others link. A second pivot is taken from the classes that didn't link with the first. Linked
-   classes need no comparison with each other, as they are connected already. Only pairs that are
+   nearly all others link. Linked classes need no comparison with each other, as they are connected already. Only pairs that are
    still in different components are compared afterwards, inside the join, where sizes,
    parity maps and signatures rule out nearly all that aren't similar. So the pairs within
    a large group are never written out.
@@ -38,8 +37,6 @@ from orderlake.llm.store import saved
 WIDTH = 5
 COORDINATES = 32
 MISSED = 1e-6
-PIVOTS = 2
-"""Classes below an element with which all others are compared first."""
 PARITY_LONGS = 16
 """Size of the parity map of a set, in which every shingle flips one bit: two sets differ in
 at least as many shingles as their maps differ in bits."""
@@ -154,29 +151,20 @@ def near_duplicates(documents: DataFrame, percent: int) -> DataFrame:
 
     # sketches are wide, so they are joined only where classes are compared
     known = saved(reps.join(prefix.select("rep").distinct(), "rep", "left_semi"))
-    member = prefix.withColumn("component", F.col("rep"))
-    pivots = pairs = links = None
-    for _ in range(PIVOTS):
-        free = member if pivots is None else member.join(heads, ["element", "component"], "left_anti")
-        new = free.groupBy("element").agg(F.min(F.struct(-F.col("company"), "rep")).alias("p"), F.count("*").alias("n")) \
-            .where("n > 1").select("element", F.col("p.rep").alias("pivot"))
-        first, pivots = (saved(new),) * 2 if pivots is None else (first, saved(pivots.unionByName(new)))
-        compared = free.select("element", "rep").join(new, "element").where("rep <> pivot") \
-            .select(F.least("rep", "pivot").alias("a"), F.greatest("rep", "pivot").alias("b")).distinct()
-        compared = saved(compared if pairs is None else compared.join(pairs, ["a", "b"], "left_anti"))
-        near = compared.join(known.alias("x"), F.col("a") == F.col("x.rep")) \
-            .join(known.alias("y"), F.col("b") == F.col("y.rep")).where(_collide("x", "y", percent)).select("a", "b")
-        near = _confirmed(docs, saved(near), percent)
-        pairs = compared if pairs is None else pairs.unionByName(compared)
-        links = saved(near if links is None else links.unionByName(near))
-        found = saved(components(links))
-        member = saved(prefix.join(found.withColumnRenamed("node", "rep"), "rep", "left")
-                       .withColumn("component", F.coalesce("component", "rep")))
-        heads = saved(pivots.join(member.select("element", F.col("rep").alias("pivot"), "component"), ["element", "pivot"])
-                      .select("element", "component").distinct())
-    main = first.join(member.select("element", F.col("rep").alias("pivot"), F.col("component").alias("main")),
-                      ["element", "pivot"])
-    member = saved(member.drop("company").join(main, "element").where("rep <> pivot"))
+    pivots = saved(prefix.groupBy("element").agg(F.min(F.struct(-F.col("company"), "rep")).alias("p"), F.count("*").alias("n"))
+                   .where("n > 1").select("element", F.col("p.rep").alias("pivot")))
+    pairs = saved(prefix.join(pivots, "element").where("rep <> pivot")
+                  .select(F.least("rep", "pivot").alias("a"), F.greatest("rep", "pivot").alias("b")).distinct())
+    near = pairs.join(known.alias("x"), F.col("a") == F.col("x.rep")) \
+        .join(known.alias("y"), F.col("b") == F.col("y.rep")).where(_collide("x", "y", percent)).select("a", "b")
+    links = saved(_confirmed(docs, saved(near), percent))
+
+    found = components(links)
+    member = saved(prefix.join(found.withColumnRenamed("node", "rep"), "rep", "left")
+                   .select("element", "rep", F.coalesce("component", "rep").alias("component")))
+    main = pivots.join(member.select("element", F.col("rep").alias("pivot"), F.col("component").alias("main")),
+                       ["element", "pivot"])
+    member = saved(member.join(main, "element").where("rep <> pivot"))
     rest = member.where("component <> main")
     member = member.join(rest.select("element").distinct(), "element", "left_semi").join(known, "rep")
     rest = rest.join(known, "rep")
