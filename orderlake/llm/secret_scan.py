@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 RULES = {
     "assign": (r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 12),
-    "access": (r"AKIA[A-Z0-9]+", 0, 18),
-    "hex": (r"[0-9a-f]+", 0, 16),
+    "access": (r"AKIA[A-Z0-9]{14,}", 0, 18),
+    "hex": (r"[0-9a-f]{16,}", 0, 16),
 }
 """Kind of secret: its pattern, the group that holds the secret, and the least length of that."""
 
@@ -43,6 +43,15 @@ _POSSIBLE = {
 _SPAN = "array<struct<start:int,rank:int,kind:string,end:int>>"
 
 
+CHUNK = 128
+"""Matches that are listed together, so that a long list isn't copied for each new match."""
+
+
+def _with(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def spans(text: Column, kind: str, rank: int) -> Column:
     """The matches of one rule, leftmost and not overlapping, as structs of code point places.
 
@@ -50,11 +59,13 @@ def spans(text: Column, kind: str, rank: int) -> Column:
     each match's place.
     """
     pattern, group, least = {**RULES, **ADDED_RULES}[kind]
-    found = F.arrays_zip(
+    matches = F.arrays_zip(
         F.transform(F.split(text, pattern, -1), F.length).alias("gap"),
         F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length).alias("size"),
         F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), F.length).alias("secret"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("found"))
+
+    def start(at, kept):
+        return F.struct(at.alias("at"), F.array().cast(kept).alias("found"))
 
     def step(state, x):
         begin = state["at"] + x["gap"]
@@ -63,8 +74,15 @@ def spans(text: Column, kind: str, rank: int) -> Column:
         return F.struct(end.alias("at"), F.when(x["secret"] >= least, F.concat(state["found"], F.array(span)))
                         .otherwise(state["found"]).alias("found"))
 
-    return F.when(_POSSIBLE[kind](text), F.aggregate(found, start, step, lambda s: s["found"])) \
-        .otherwise(F.array().cast(_SPAN))
+    def chunk_step(state, chunk):
+        return _with(F.aggregate(chunk, start(state["at"], _SPAN), step), lambda made: F.struct(
+            made["at"].alias("at"), F.concat(state["found"], F.array(made["found"])).alias("found")))
+
+    def walk(m):
+        chunks = F.transform(F.sequence(F.lit(1), F.size(m), F.lit(CHUNK)), lambda i: F.slice(m, i, F.lit(CHUNK)))
+        return F.aggregate(chunks, start(F.lit(0), f"array<{_SPAN}>"), chunk_step, lambda s: F.flatten(s["found"]))
+
+    return F.when(_POSSIBLE[kind](text), _with(matches, walk)).otherwise(F.array().cast(_SPAN))
 
 
 def _joined(found: Column) -> Column:

@@ -18,13 +18,15 @@ block of documents:
 from __future__ import annotations
 
 import hashlib
-import re
+import json
 import struct
+import unicodedata
 import zlib
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -44,41 +46,64 @@ BLOCK_BYTES = 4 << 20
 CACHED_WORDS = 1_200_000
 """Distinct words whose ids a Python worker remembers, about 150 MB; then it starts anew."""
 
-# white space outside ASCII's six characters, next to which a text can't be cut into words safely
-_ODD_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-# words with the white space and marks before them: no token spans the end of a word, nor a place
-# where ASCII marks or digits follow a letter
-_LETTER = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff"
-_WORDS = re.compile(rf"[ \t-\r]*[!-@\[-`{{-~]*[{_LETTER}]+(?![^\x00-@\[-`{{-\x7f])|[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
+# white space outside ASCII's six characters; pattern libraries don't agree about it, nor about
+# characters that are new in Unicode
+_ODD_SPACE = regex.compile("[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u3000]")
+# the words of byte-level vocabularies; no token spans two of them
+_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+
+
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in a byte-level vocabulary: printable ones for themselves."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in plain]
+    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+def _disputed(word: str) -> bool:
+    return bool(_ODD_SPACE.search(word)) or not word.isascii() and any(unicodedata.category(c) == "Cn" for c in word)
 
 
 class WordEncoder:
     """Byte-level BPE that encodes each distinct word once.
 
-    Words repeat far more often than they are new, so a cache of their ids makes encoding
-    several times faster with the same result.
+    Words repeat far more often than they are new, and a new one goes straight to the
+    library's model. That is several times faster than encoding whole texts, with the same
+    ids. The library encodes a text whole if it holds a special token's string or characters
+    that might be cut differently, or if the vocabulary doesn't cut words in the usual way.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+        self.letters = _byte_letters()
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        parts = json.loads(self.tokenizer.to_str())
+        cut = parts["pre_tokenizer"] or {}
+        self.usual = (cut.get("type"), cut.get("use_regex"), cut.get("add_prefix_space")) == ("ByteLevel", True, False) \
+            and parts["normalizer"] is None and parts["truncation"] is None
         self.known: dict[str, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        made = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (x.ids for x in made)]
+    def _word(self, word: str) -> bytes:
+        ids = [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _whole(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
-        if _ODD_SPACE.search(text):
-            return self._ids([text])[0]
+        if not self.usual or any(s in text for s in self.special):
+            return self._whole(text)
         found = _WORDS.findall(text)
-        new = list(set(found).difference(self.known))
-        if new:
-            if len(self.known) + len(new) > CACHED_WORDS:
-                self.known = {}
-                new = list(set(found))
-            self.known.update(zip(new, self._ids(new)))
+        new = set(found).difference(self.known)
+        if any(map(_disputed, new)):  # such words are never kept, so they are noticed each time
+            return self._whole(text)
+        if len(self.known) + len(new) > CACHED_WORDS:
+            self.known, new = {}, set(found)
+        for word in new:
+            self.known[word] = self._word(word)
         return b"".join(map(self.known.__getitem__, found))
 
 
