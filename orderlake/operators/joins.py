@@ -44,16 +44,24 @@ def items_orders_join(items: DataFrame, orders: DataFrame) -> DataFrame:
     return items.select("order_id", "sale_price").join(order_cols, "order_id", "left")
 
 
-def items_products_join(items: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Each item row with the category of its product (null when unknown).
+def with_product(items: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Each item row with the columns of its product, null when unknown.
 
-    ``dimension`` holds one row per product id, so the row count equals that of items.
+    ``dimension`` holds one row per ``product_id``, so the row count equals that of items.
     """
     parts = F.sequence(F.lit(0), F.lit(PRODUCT_PARTS - 1))
-    cats = dimension.select(F.col("id").alias("product_id"), "category", F.explode(parts).alias("part"))
     return (
-        items.select("id", "order_id", "product_id", "status", "created_at", "sale_price")
-        .withColumn("part", F.pmod(F.xxhash64("id", "order_id"), F.lit(PRODUCT_PARTS)).cast("int"))
-        .join(cats, ["product_id", "part"], "left")
-        .select("id", "order_id", "product_id", "status", "created_at", "sale_price", "category")
+        items.withColumn("part", F.pmod(F.xxhash64("id", "order_id"), F.lit(PRODUCT_PARTS)).cast("int"))
+        .join(dimension.withColumn("part", F.explode(parts)), ["product_id", "part"], "left")
+        .drop("part")
     )
+
+
+def items_products_join(items: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Each item row with the category of its product (null when unknown).
+
+    ``dimension`` holds one row per product id, so the row count equals that of items.
+    """
+    columns = ["id", "order_id", "product_id", "status", "created_at", "sale_price"]
+    categories = dimension.select(F.col("id").alias("product_id"), "category")
+    return with_product(items.select(*columns), categories).select(*columns, "category")

@@ -2,10 +2,10 @@
 
 import pytest
 
-from orderlake.jobs import kpi_jobs, profile_jobs, run_jobs, validation_jobs
+from orderlake.jobs import analysis_jobs, kpi_jobs, profile_jobs, run_jobs, validation_jobs
 from tests.helpers import SQL_DIR, duck, duck_bag, spark_bag
 
-MODULES = [kpi_jobs, validation_jobs, run_jobs, profile_jobs]
+MODULES = [kpi_jobs, validation_jobs, run_jobs, profile_jobs, analysis_jobs]
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
