@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.session import apply_job_conf, new_work_dir
-from orderlake.streaming import feeds
+from orderlake.streaming import feeds, waiting
 
 
 def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
@@ -40,3 +40,9 @@ def kpi_stream_affected_dates(spark: SparkSession, data_dir: str, listing_dir: s
     out = _out(spark, "kpi-stream", out_dir)
     feeds.cumulative_order_stream(spark, data_dir, out, listing_dir)
     return feeds.recomputed_dates(spark, out)
+
+
+def pending_order_stays(spark: SparkSession, data_dir: str, listing_dir: str | None = None,
+                        out_dir: str | None = None) -> DataFrame:
+    """When each order row waited for its items: the run after which it began, and the run that ended it."""
+    return waiting.waiting_stream(spark, data_dir, _out(spark, "waiting-stream", out_dir), listing_dir)

@@ -164,7 +164,7 @@ class Consumption:
     all: dict[str, DataFrame]
 
 
-def _consume(spark: SparkSession, data_dir: str, arrived: DataFrame, log: BatchLog) -> Consumption | None:
+def consume(spark: SparkSession, data_dir: str, arrived: DataFrame, log: BatchLog) -> Consumption | None:
     """Judge the arrived files and archive the rows of all files that a passed run now consumes."""
     first, last = arrived.agg(F.min("batch_id"), F.max("batch_id")).first()
     if first is None:
@@ -186,6 +186,11 @@ def _consume(spark: SparkSession, data_dir: str, arrived: DataFrame, log: BatchL
     return Consumption(files, new, everything)
 
 
+def arriving_listing(spark: SparkSession, data_dir: str, listing_dir: str | None) -> DataFrame:
+    """The listing as a stream; the files of a separate listing folder arrive one by one."""
+    return read_stream(spark, listing_dir or data_dir, "feed_files", 1 if listing_dir else 64)
+
+
 def _date_stream(spark: SparkSession, data_dir: str, out_dir: str, listing_dir: str | None, affected, compute) -> DataFrame:
     """Shared body of the KPI streams; returns each date's rows from the micro-batch that last computed it.
 
@@ -194,14 +199,13 @@ def _date_stream(spark: SparkSession, data_dir: str, out_dir: str, listing_dir:
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         log = BatchLog(spark, out_dir, batch_id)
-        found = _consume(spark, data_dir, batch.dropDuplicates(["file_name"]), log)
+        found = consume(spark, data_dir, batch.dropDuplicates(["file_name"]), log)
         if found:
             hit = log.write(affected(found), "recomputed")
             log.write(compute(found, hit.select("order_date").distinct()), "figures")
             log.write(found.files, "ledger")
 
-    arriving = read_stream(spark, listing_dir or data_dir, "feed_files", 1 if listing_dir else 64)
-    run_available(arriving, f"{out_dir}/_checkpoint", sink)
+    run_available(arriving_listing(spark, data_dir, listing_dir), f"{out_dir}/_checkpoint", sink)
     newest = spark.read.parquet(f"{out_dir}/recomputed").groupBy("order_date").agg(F.max("micro_batch").alias("micro_batch"))
     return spark.read.parquet(f"{out_dir}/figures").join(newest, ["order_date", "micro_batch"], "left_semi").drop("micro_batch")
 
