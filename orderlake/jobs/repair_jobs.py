@@ -38,10 +38,11 @@ def kpi_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     out = scheduled.Layout((out_dir or new_work_dir(spark, "revisions")).rstrip("/"))
     scheduled.run_scheduled(spark, data_dir, out.root)
-    return _revisions(spark.read.parquet(out.order_kpi_changes), tables.prior_order_kpis(spark, data_dir), "order",
-                      ORDER_KPI_KEY, "total_revenue").unionByName(
-        _revisions(spark.read.parquet(out.category_kpi_changes), tables.prior_category_kpis(spark, data_dir), "category",
-                   CATEGORY_KPI_KEY, "daily_revenue"))
+    order_changes = scheduled.committed_changes(spark, out, "order_kpi_changes", ORDER_KPI_KEY)
+    category_changes = scheduled.committed_changes(spark, out, "category_kpi_changes", CATEGORY_KPI_KEY)
+    return _revisions(order_changes, tables.prior_order_kpis(spark, data_dir), "order", ORDER_KPI_KEY, "total_revenue") \
+        .unionByName(_revisions(category_changes, tables.prior_category_kpis(spark, data_dir), "category",
+                                CATEGORY_KPI_KEY, "daily_revenue"))
 
 
 def pending_order_origin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,8 @@ def archive_backfill(spark: SparkSession, data_dir: str, dates: tuple = BACKFILL
     """Recompute the served KPIs of a date range from all rows in the archive; returns the order store.
 
     Runs serve what they alone know of a date, so a late run can replace a day's figures by a small
-    part. Both stores get a new version, in which the other dates stay as they were.
+    part. Both stores get a new version, in which the other dates stay as they were. The version
+    before it stays readable, and the next scheduled run goes on from the new one.
     """
     out = scheduled.Layout((out_dir or new_work_dir(spark, "backfill")).rstrip("/"))
     scheduled.run_scheduled(spark, data_dir, out.root)
@@ -80,11 +82,13 @@ def archive_backfill(spark: SparkSession, data_dir: str, dates: tuple = BACKFILL
             tables.prior_category_kpis(spark, data_dir),
             kpis.category_kpis(joins.items_products_join(rows["order_items"].where(within), dim)))}
     inside = F.col("order_date").between(*dates)
+    current = scheduled.served_version(spark, out, last)
     for name, recomputed in fresh.items():
         store = VersionedTable(spark, f"{out.root}/{name}")
-        served = store.read(last)
-        store.put(served.where(~inside).unionByName(recomputed.where(inside).select(*served.columns)), last)
-    return VersionedTable(spark, out.order_store).read(last)
+        served = store.read(current)
+        store.put(served.where(~inside).unionByName(recomputed.where(inside).select(*served.columns)), current + 1)
+    scheduled.commit_backfill(spark, out, last, current + 1)
+    return scheduled.latest_version(spark, "order_store", out.root)
 
 
 def quarantine_release(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,13 +1,16 @@
 """Tracing and repairing served KPIs, against the stores that the replay jobs return."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from orderlake.contracts import ORDER_COLUMNS
 from orderlake.jobs import repair_jobs, run_jobs, validation_jobs
-from orderlake.sources.state import VersionedTable
+from orderlake.plans import scheduled
 from orderlake.sources import tables
-from tests.helpers import spark_bag
+from orderlake.sources.state import VersionedTable
+from tests.helpers import TABLES, spark_bag
 
 
 @pytest.fixture(params=["small_dir", "odd_dir"])
@@ -59,9 +62,41 @@ def test_backfill_replaces_only_its_dates(spark, data, tmp_path):
     assert _rows(store.read(store.latest())) == _rows(
         run_jobs.cumulative_category_kpis(spark, data).where(inside)
         .unionByName(run_jobs.incremental_category_kpis(spark, data).where(~inside)))
+    orders = VersionedTable(spark, f"{tmp_path}/order_store")
+    assert _rows(orders.read(orders.versions()[-2])) == _rows(run_jobs.incremental_kpis(spark, data))
     assert _rows(repair_jobs.archive_backfill(spark, data, out_dir=str(tmp_path))) == got
 
 
+def until(spark, data, folder, last):
+    """A folder like ``data`` in which only the runs up to ``last`` have landed."""
+    for name in TABLES:
+        Path(folder, f"{name}.parquet").symlink_to(f"{data}/{name}.parquet")
+    Path(folder, "feed_files.parquet").unlink()
+    tables.feed_files(spark, data).where(F.col("batch_id") <= last).write.parquet(f"{folder}/feed_files.parquet")
+    return str(folder)
+
+
+def test_runs_after_a_backfill_go_on_from_it(spark, small_dir, tmp_path_factory):
+    early, out = tmp_path_factory.mktemp("early"), str(tmp_path_factory.mktemp("out"))
+    runs = sorted(r.batch_id for r in tables.feed_files(spark, small_dir).select("batch_id").distinct().collect())
+    last = runs[len(runs) // 2]
+    repaired = {r.order_date: r for r in
+                repair_jobs.archive_backfill(spark, until(spark, small_dir, early, last), out_dir=out).collect()}
+    scheduled.run_scheduled(spark, small_dir, out)
+    changes = scheduled.committed_changes(spark, scheduled.Layout(out), "order_kpi_changes", ["order_date"])
+    later = {r.order_date for r in changes.where(F.col("run") > last).select("order_date").distinct().collect()}
+    store = {r.order_date: r for r in scheduled.latest_version(spark, "order_store", out).collect()}
+    assert repaired.keys() - later and all(store[d] == repaired[d] for d in repaired.keys() - later)
+
+
+def test_revisions_after_a_stop_appear_once(spark, small_dir, tmp_path):
+    out = str(tmp_path / "stopped")
+    runs = sorted(r.batch_id for r in tables.feed_files(spark, small_dir).select("batch_id").distinct().collect())
+    with pytest.raises(scheduled.StopBeforeLedger):
+        scheduled.run_scheduled(spark, small_dir, out, len(runs) // 2, stop_before_ledger_of=runs[0])
+    assert _rows(repair_jobs.kpi_revisions(spark, small_dir, out)) == _rows(repair_jobs.kpi_revisions(spark, small_dir))
+
+
 def test_rows_are_released_or_stay_quarantined(spark, data, tmp_path):
     store = repair_jobs.quarantine_release(spark, data, str(tmp_path))
     kept = sum(spark.read.parquet(f"{tmp_path}/quarantine/{f}").count() for f in ("orders", "order_items", "products"))
