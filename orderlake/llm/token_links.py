@@ -38,6 +38,9 @@ LANE = 64
 SMALL = 256
 """Links up to which a group is written out at once with all others of its size and less."""
 
+ROW_GROUP = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
+"""A slice is one row of many megabytes. Parquet looks at the size of what it holds back only after 100 rows unless told to."""
+
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """How byte-level vocabularies of this kind cut a text before they merge bytes."""
 
@@ -283,7 +286,7 @@ def link_statistics(documents: DataFrame, a: str, b: str) -> DataFrame:
     """
     spark, path = documents.sparkSession, new_work_dir(documents.sparkSession, "token-links")
     documents.select("doc_id", "text").mapInArrow(_measured(a, b), _SLICE) \
-        .write.option("compression", "zstd").parquet(path)
+        .write.options(compression="zstd", **ROW_GROUP).parquet(path)
     counts = spark.read.parquet(path).select(F.inline(F.arrays_zip("pairs", "holders"))).toDF("pair", "n") \
         .groupBy("pair").agg(F.sum("n").alias("n"))
     b_size = len(pieces(b).size)
