@@ -30,13 +30,14 @@ def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily order KPIs over all items, landed orders and pending orders."""
-    return kpis.order_kpis(tables.order_items(spark, data_dir), all_orders(spark, data_dir))
+    items = tables.order_items(spark, data_dir)
+    return kpis.order_kpis(items, all_orders(spark, data_dir), n=items.count())
 
 
 def category_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily category KPIs over all items against the current product dimension."""
-    joined = joins.items_products_join(tables.order_items(spark, data_dir), product_dimension(spark, data_dir))
-    return kpis.category_kpis(joined)
+    items = tables.order_items(spark, data_dir)
+    return kpis.category_kpis(joins.items_products_join(items, product_dimension(spark, data_dir)), n=items.count())
 
 
 def items_orders_join(spark: SparkSession, data_dir: str) -> DataFrame:

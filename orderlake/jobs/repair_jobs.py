@@ -74,13 +74,13 @@ def archive_backfill(spark: SparkSession, data_dir: str, dates: tuple = BACKFILL
     rows = {f: run_log.read_by_run(spark, f"{out.archive}/{f}", tables.feed_rows(spark, data_dir, f).schema) for f in FEEDS}
     within = F.to_date("created_at").between(*dates)
     candidates = orders.orders_union(rows["orders"], tables.pending_orders(spark, data_dir)).where(within)
-    dim = dimension.dimension_upsert(rows["products"])
+    dim, n = dimension.dimension_upsert(rows["products"]), rows["order_items"].count()
     fresh = {
         "order_store": serving.order_kpi_upsert(
-            tables.prior_order_kpis(spark, data_dir), kpis.order_kpis(rows["order_items"], candidates)),
+            tables.prior_order_kpis(spark, data_dir), kpis.order_kpis(rows["order_items"], candidates, n=n)),
         "category_store": serving.category_kpi_upsert(
             tables.prior_category_kpis(spark, data_dir),
-            kpis.category_kpis(joins.items_products_join(rows["order_items"].where(within), dim)))}
+            kpis.category_kpis(joins.items_products_join(rows["order_items"].where(within), dim), n=n))}
     inside = F.col("order_date").between(*dates)
     current = scheduled.served_version(spark, out, last)
     for name, recomputed in fresh.items():

@@ -131,12 +131,12 @@ def incremental_category_kpis(spark: SparkSession, data_dir: str, out_dir: str |
 
 def cumulative_order_kpis(ci: ConsumedInput) -> DataFrame:
     candidates = orders.orders_union(ci.orders, ci.pending)
-    return kpis.order_kpis(ci.items, candidates)
+    return kpis.order_kpis(ci.items, candidates, n=ci.items.count())
 
 
 def cumulative_category_rows(ci: ConsumedInput) -> DataFrame:
     dim = dimension.dimension_upsert(ci.products)
-    return kpis.category_kpis(joins.items_products_join(ci.items, dim))
+    return kpis.category_kpis(joins.items_products_join(ci.items, dim), n=ci.items.count())
 
 
 def cumulative_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,7 +95,7 @@ def state_sizes(ex: DataFrame, runs: DataFrame) -> DataFrame:
 
 def per_run_order_kpis(consumed_items: DataFrame, ex: DataFrame) -> DataFrame:
     """Each passed run's own order KPIs (column ``run``), candidates as of that run."""
-    return kpis.order_kpis(consumed_items, candidates_at_exit(ex), keys=["run"])
+    return kpis.order_kpis(consumed_items, candidates_at_exit(ex), keys=["run"], n=consumed_items.count())
 
 
 def latest_per_key(changes: DataFrame, key: list[str], run_col: str = "run") -> DataFrame:
@@ -147,7 +147,7 @@ def per_run_category_kpis(consumed_items: DataFrame, consumed_products: DataFram
     joined = consumed_items.select("run", "order_id", "product_id", "status", "created_at", "sale_price").join(
         cats, ["product_id", "run"], "left"
     )
-    return kpis.category_kpis(joined, keys=["run"])
+    return kpis.category_kpis(joined, keys=["run"], n=consumed_items.count())
 
 
 def replay_category_store(prior: DataFrame, per_run: DataFrame) -> DataFrame:

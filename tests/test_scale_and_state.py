@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.jobs import kpi_jobs
-from orderlake.operators import dimension, joins, profiles
+from orderlake.operators import dimension, joins, kpis, profiles
 from orderlake.sources import tables
 from orderlake.sources.state import VersionedTable
 from orderlake.streaming import feeds
@@ -21,7 +21,8 @@ def test_unfinished_version_is_written_again(spark, tmp_path):
         table.write(spark.range(1).toDF("n"), 0)
 
 
-def test_items_of_one_product_are_spread(spark):
+def test_items_of_one_product_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FEW_PRODUCTS", 1)
     items = spark.range(1000).select(
         F.col("id").cast("string").alias("id"), F.col("id").cast("string").alias("order_id"), F.lit("p").alias("product_id"),
         F.lit("s").alias("status"), F.lit(None).cast("timestamp").alias("created_at"), F.lit(1).alias("sale_price"))
@@ -39,6 +40,26 @@ def test_items_of_one_product_are_spread(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
+def test_few_products_are_broadcast_once_each(spark):
+    items = spark.createDataFrame([("1", "a", "p"), ("2", "a", None), ("3", "b", "x")], "id string, order_id string, product_id string")
+    joined = joins.with_product(items, spark.createDataFrame([("p", "Swim")], "product_id string, category string"))
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Generate" not in plan
+    assert {(r.id, r.category) for r in joined.collect()} == {("1", "Swim"), ("2", None), ("3", None)}
+
+
+def test_large_inputs_are_grouped_in_more_tasks(spark, monkeypatch, small_dir):
+    jobs = (kpi_jobs.order_kpis, kpi_jobs.category_kpis)
+    before = [sorted(map(str, job(spark, small_dir).collect())) for job in jobs]
+    monkeypatch.setattr(kpis, "ROWS_PER_TASK", 100)
+    n = -(-tables.order_items(spark, small_dir).count() // 100)
+    assert n > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for job, rows in zip(jobs, before):
+        k = job(spark, small_dir)
+        assert f", {n})" in k._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(str, k.collect())) == rows
+
+
 def test_listing_join_is_the_same_with_and_without_broadcast(spark, monkeypatch):
     rows = spark.createDataFrame([(1, "a"), (2, "a"), (3, "c")], "n int, file_name string")
     files = spark.createDataFrame([("a", 7), ("b", 8)], "file_name string, run int")
