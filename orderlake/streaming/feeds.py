@@ -226,8 +226,10 @@ def cumulative_order_stream(spark: SparkSession, data_dir: str, out_dir: str, li
     def compute(c: Consumption, dates: DataFrame) -> DataFrame:
         dated = orders.orders_union(c.all["orders"], pending).withColumn("order_date", F.to_date("created_at")) \
             .join(dates, "order_date", "left_semi").drop("order_date")
-        items = c.all["order_items"].join(dated.select("order_id").distinct(), "order_id", "left_semi")
-        return kpis.order_kpis(items, dated).where(F.col("order_date").isNotNull())
+        n = c.all["order_items"].count()
+        wanted = kpis.in_small_parts(dated.select("order_id").distinct(), n, ["order_id"])
+        items = c.all["order_items"].join(wanted, "order_id", "left_semi")
+        return kpis.order_kpis(items, dated, n=n).where(F.col("order_date").isNotNull())
 
     k = _date_stream(spark, data_dir, out_dir, listing_dir, affected, compute)
     return serving.order_kpi_upsert(tables.prior_order_kpis(spark, data_dir), k)
@@ -255,7 +257,7 @@ def cumulative_category_stream(spark: SparkSession, data_dir: str, out_dir: str,
         items = c.all["order_items"].withColumn("order_date", F.to_date("created_at")) \
             .join(dates, "order_date", "left_semi").drop("order_date")
         joined = joins.items_products_join(items, dimension.dimension_upsert(c.all["products"]))
-        return kpis.category_kpis(joined).where(F.col("order_date").isNotNull())
+        return kpis.category_kpis(joined, n=c.all["order_items"].count()).where(F.col("order_date").isNotNull())
 
     k = _date_stream(spark, data_dir, out_dir, listing_dir, affected, compute)
     return serving.category_kpi_upsert(tables.prior_category_kpis(spark, data_dir), k)
