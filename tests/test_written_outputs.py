@@ -85,3 +85,12 @@ def test_scheduled_job_resumes_and_archives_each_file_once(spark, small_dir, tmp
         n = expected.where(F.col("feed") == feed).agg(F.sum("rows")).first()[0]
         assert spark.read.parquet(f"{out}/archive/{feed}").count() == n
     assert rows(scheduled.latest_version(spark, "order_store", out)) == rows(run_jobs.incremental_kpis(spark, small_dir))
+
+
+def test_archive_has_few_files_for_many_landed_ones(spark, tmp_path):
+    """Each of three runs lands a hundred made-up files, whose rows become one file in the archive."""
+    landed = spark.range(3000).select("id", (F.col("id") % 3).alias("run"), F.format_string("f%s", F.col("id") % 300).alias("file_name"),
+                                      F.lit(1).alias("line_no"))
+    run_log.write_by_run(landed, str(tmp_path / "archive"))
+    assert [len(list((tmp_path / "archive" / f"run={run}").glob("*.parquet"))) for run in range(3)] == [1, 1, 1]
+    assert rows(spark.read.parquet(str(tmp_path / "archive")).select(*landed.columns)) == rows(landed)
